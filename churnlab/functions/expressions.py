@@ -15,9 +15,9 @@ HASH_HEX_DIGITS = 13
 HASH_SPAN = float(2**52)
 
 # A decimal number as text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Customer keys are four digits, a dash and five capital letters.
-CUSTOMER_ID_PATTERN = r"^[0-9]{4}-[A-Z]{5}$"
+CUSTOMER_ID_PATTERN = r"^[0-9]{4}-[A-Z]{5}\z"
 CUSTOMER_ID_LENGTH = 10
 
 
@@ -47,7 +47,7 @@ def join_key(*parts: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True when text is NULL, empty or made only of ASCII spaces."""
     c = _col(c)
-    return c.isNull() | c.rlike("^ *$")
+    return c.isNull() | c.rlike("^ *\\z")
 
 
 def parse_decimal(c: str | Column) -> Column:
