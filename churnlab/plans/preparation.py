@@ -27,11 +27,11 @@ def sql_hash(salt: str, key: str) -> str:
     return f"CAST(('0x' || substr(md5('42:{salt}:' || {key}), 1, 13)) AS BIGINT)"
 
 
-CLEAN_SQL = f"clean AS ({CLEAN_SNAPSHOT_SQL})"
-TRAIN_SQL = f"train AS (SELECT * FROM clean WHERE {sql_hash('split', 'customer_id')} % 100 < 70)"
+CLEAN_CTE = f"clean AS ({CLEAN_SNAPSHOT_SQL})"
+TRAIN_CTE = f"train AS (SELECT * FROM clean WHERE {sql_hash('split', 'customer_id')} % 100 < 70)"
 
 TRAIN_TEST_SPLIT_SQL = f"""
-WITH {CLEAN_SQL}
+WITH {CLEAN_CTE}
 SELECT DISTINCT customer_id, CAST({sql_hash('split', 'customer_id')} % 100 AS INTEGER) AS bucket,
        {sql_hash('split', 'customer_id')} % 100 < 70 AS is_train
 FROM clean
@@ -44,7 +44,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CV_FOLDS_SQL = f"""
-WITH {CLEAN_SQL}, {TRAIN_SQL}
+WITH {CLEAN_CTE}, {TRAIN_CTE}
 SELECT DISTINCT customer_id, CAST({sql_hash('fold', 'customer_id')} % 3 AS INTEGER) AS fold FROM train
 """
 
@@ -71,7 +71,7 @@ CODES_SQL = (
     "SELECT column_name, value, CAST(CASE WHEN n_train > 0 THEN rk ELSE n_seen END AS INTEGER) AS code, n_train FROM r)"
 )
 
-INDEX_CATEGORIES_SQL = f"WITH {CLEAN_SQL}, {CODES_SQL} SELECT * FROM codes"
+INDEX_CATEGORIES_SQL = f"WITH {CLEAN_CTE}, {CODES_SQL} SELECT * FROM codes"
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ CUTS_SQL = (
 )
 
 QUANTILE_BINS_SQL = (
-    f"WITH {CLEAN_SQL}, {TRAIN_SQL}, {CUTS_SQL}, l AS ("
+    f"WITH {CLEAN_CTE}, {TRAIN_CTE}, {CUTS_SQL}, l AS ("
     + " UNION ALL ".join(
         f"SELECT customer_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM clean" for c in BINNED_FEATURES
     )
@@ -127,7 +127,7 @@ SQL_FEATURES = (
 )
 
 FEATURE_TABLE_SQL = (
-    f"WITH {CLEAN_SQL}, {TRAIN_SQL}, {CODES_SQL}, {CUTS_SQL} "
+    f"WITH {CLEAN_CTE}, {TRAIN_CTE}, {CODES_SQL}, {CUTS_SQL} "
     f"SELECT customer_id, churn_value AS label, {sql_hash('split', 'customer_id')} % 100 < 70 AS is_train, "
     f"{SQL_FEATURES} AS features FROM clean"
 )
@@ -165,7 +165,7 @@ def _sql_r(a: str, b: str) -> str:
 
 
 CORRELATION_MATRIX_SQL = (
-    f"WITH {CLEAN_SQL}, {TRAIN_SQL}, {CODES_SQL}, enc AS (SELECT "
+    f"WITH {CLEAN_CTE}, {TRAIN_CTE}, {CODES_SQL}, enc AS (SELECT "
     + ", ".join(_sql_encoded(c) for c in _CORR_COLUMNS)
     + " FROM train), m AS (SELECT ["
     + ", ".join(
@@ -187,7 +187,7 @@ def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMBALANCE_RATIO_SQL = f"""
-WITH {CLEAN_SQL}, {TRAIN_SQL},
+WITH {CLEAN_CTE}, {TRAIN_CTE},
 c AS (SELECT count(*) FILTER (WHERE churn_value = 0) AS n_zero, count(*) FILTER (WHERE churn_value = 1) AS n_one FROM train)
 SELECT n_zero, n_one, CAST(CASE WHEN n_one <= n_zero THEN 1 ELSE 0 END AS INTEGER) AS minority_label,
        CAST(greatest(1, round_even(greatest(n_zero, n_one) / least(n_zero, n_one), 0)) AS INTEGER) AS ratio
