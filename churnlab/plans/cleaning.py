@@ -16,7 +16,7 @@ from churnlab.operators import cleaning as C
 from churnlab.plans.reporting import SQL_DECIMAL, SQL_TOTAL_CHARGES
 from churnlab.schema import SNAPSHOT_COLUMNS, UNINFORMATIVE_COLUMNS
 from churnlab.session import run_dir
-from churnlab.sources.tables import read_declared, read_table
+from churnlab.sources.tables import load_schema, read_csv, read_declared, read_table, save_schema
 
 NAMES = [n for n, _ in SNAPSHOT_COLUMNS]
 STRINGS = [n for n, t in SNAPSHOT_COLUMNS if isinstance(t, T.StringType)]
@@ -220,3 +220,21 @@ INGEST_SNAPSHOT_SQL = (
     + ", ".join(f"{SQL_TOTAL_CHARGES} AS total_charges" if c == "total_charges" else c for c in NAMES)
     + ", issues, len(issues) = 0 AS valid FROM f"
 )
+
+
+def csv_schema_report(spark: SparkSession, csv_path: str, schema_path: str) -> DataFrame:
+    """Infer the types of a CSV export, keep the schema, and list (position, column_name, inferred_type).
+
+    Inference reads the whole export once; the kept schema lets every later read of the
+    same export declare its types instead.
+    """
+    inferred = read_csv(spark, csv_path).schema
+    save_schema(spark, inferred, schema_path)
+    kept = load_schema(spark, schema_path)
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(kept.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, inferred_type string")
+
+
+def read_csv_export(spark: SparkSession, csv_path: str, schema_path: str) -> DataFrame:
+    """Read a CSV export with the schema kept by ``csv_schema_report``."""
+    return read_csv(spark, csv_path, load_schema(spark, schema_path))
