@@ -97,3 +97,21 @@ def daily_status_counts(
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now).start()
+
+
+def closed_daily_counts(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, allowance: str = "48 hours", available_now: bool = True
+) -> StreamingQuery:
+    """Append each (day, status) count once, when the watermark closes the day.
+
+    This is the append-only twin of ``daily_status_counts``: a day appears only after the
+    latest event time has moved the allowance past its end, and is never rewritten.
+    """
+    feed = read_feed(spark, source).withWatermark("effective_at", allowance)
+    events = feed.dropDuplicates(["update_id", "effective_at"]).where(F.col("customer_status").isNotNull())
+    counts = events.groupBy(F.window("effective_at", "1 day").alias("w"), "customer_status").agg(
+        F.count(F.lit(1)).alias("n_updates")
+    )
+    rows = counts.select(F.to_date(F.col("w.start")).alias("day"), "customer_status", "n_updates")
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).start()
