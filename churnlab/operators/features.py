@@ -199,13 +199,15 @@ def correlation_matrix(spark: SparkSession, df: DataFrame, columns: Sequence[str
     on the diagonal otherwise, and clamped to [−1, 1] against rounding.
     """
     cols = list(columns)
+    spread = df.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    varies = [bool(spread[i]) and spread[i] > 0 for i in range(len(cols))]
     vectors = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("v"))
     matrix = Correlation.corr(vectors, "v", "pearson").head()[0].toArray()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(matrix[i, j])
-            if math.isnan(v) or math.isnan(float(matrix[i, i])) or math.isnan(float(matrix[j, j])):
+            if not (varies[i] and varies[j]) or math.isnan(v):
                 r = None
             elif i == j:
                 r = 1.0

@@ -28,8 +28,9 @@ def test_quartile_cuts_and_bins(spark):
 
 
 def test_repeated_cuts_merge(spark):
-    df = spark.createDataFrame([(str(i), 1.0 if i < 7 else float(i)) for i in range(1, 9)], "customer_id string, x double")
-    assert FE.bin_cuts(df, ["x"], F.lit(True)).collect()[0]["cuts"] == [1.0, 7.0]
+    values = [1.0, 1.0, 1.0, 1.0, 1.0, 5.0, 7.0, 8.0]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "customer_id string, x double")
+    assert FE.bin_cuts(df, ["x"], F.lit(True)).collect()[0]["cuts"] == [1.0, 5.0]
 
 
 def test_split_is_partition_independent_and_complete(spark, sf_small):

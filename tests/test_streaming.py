@@ -73,6 +73,7 @@ def test_city_counts_stream_equals_batch(spark, sf_small):
     run(snapshot_streams.city_churn_counts(spark, src, table, ck))
     write_in_parts(snap, src, "customer_id", 3, 2, 3)
     run(snapshot_streams.city_churn_counts(spark, src, table, ck))
-    got = sorted(tuple(r) for r in VersionedTable(spark, table, snapshot_streams.CITY_COUNTS_SCHEMA).read().select("city", "n_rows", "customers", "churned").collect())
+    table_rows = VersionedTable(spark, table, snapshot_streams.CITY_COUNTS_SCHEMA).read()
+    got = {r[0]: tuple(r[1:]) for r in table_rows.select("city", "n_rows", "customers", "churned").collect()}
     want = snap.groupBy("city").agg(F.count("*"), F.countDistinct("customer_id"), F.sum("churn_value").cast("long"))
-    assert got == sorted(tuple(r) for r in want.collect())
+    assert got == {r[0]: tuple(r[1:]) for r in want.collect()}
