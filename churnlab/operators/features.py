@@ -156,12 +156,12 @@ def fit_encoder(
 ) -> Encoder:
     """Fit category codes and quartile cuts on the training rows of ``df``."""
     table = category_codes(df, categories, train)
-    seen = table.where(F.col("n_train") > 0)
-    size = seen.count()
-    if size > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"category dictionary of {size} entries is too large to hold as a model")
+    seen = table.where(F.col("n_train") > 0).select("column_name", "value", "code")
+    fetched = seen.limit(MAX_DICTIONARY_ENTRIES + 1).collect()
+    if len(fetched) > MAX_DICTIONARY_ENTRIES:
+        raise ValueError(f"category dictionary of more than {MAX_DICTIONARY_ENTRIES} entries is too large to hold as a model")
     codes: dict[str, dict[str, int]] = {c: {} for c in categories}
-    for row in seen.select("column_name", "value", "code").toLocalIterator():
+    for row in fetched:
         codes[row["column_name"]][row["value"]] = row["code"]
     unseen = {c: len(m) for c, m in codes.items()}
     cuts: dict[str, list[float]] = {}

@@ -207,7 +207,11 @@ def resampler_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "sampler", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_test"),
         "tp", "fp", "fn", "tn", "accuracy", "auc_hard", "weighted_f1", "auc",
     )
-    return out
+    path = os.path.join(run_dir(spark, "resampler_model_comparison"), "comparison")
+    out.write.mode("overwrite").parquet(path)
+    allrows.unpersist()
+    p.release()
+    return spark.read.parquet(path)
 
 
 def _folded(p: Prepared) -> DataFrame:

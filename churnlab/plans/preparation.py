@@ -5,6 +5,7 @@ Every job starts from the cleaned snapshot and fits encoders on training rows on
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.operators import cleaning as C
@@ -15,7 +16,8 @@ from churnlab.sources.tables import read_table
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_snapshot(read_table(spark, data_dir, "churn_snapshot"))
+    """The cleaned snapshot, persisted: encoders and jobs read it several times."""
+    return C.clean_snapshot(read_table(spark, data_dir, "churn_snapshot")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
