@@ -191,8 +191,8 @@ def fit(docs: DataFrame, labels: DataFrame, penalty: float = 1.0, sample: int =
     )
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with the column ``score``, from 0 to 1."""
+def score_documents(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, from 0 to 1."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -200,7 +200,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         for column in texts:
             yield column.map(scorer).astype(float)
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
