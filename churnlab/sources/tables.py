@@ -39,8 +39,6 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -48,12 +46,24 @@ CSV_OPTIONS = {
 }
 
 
+# What an empty field stands for differs by direction: Spark writes these values as they are, but when
+# reading puts them in place of unquoted and quoted empty fields, and takes the first for NULL.
+WRITTEN_EMPTY = {"nullValue": "", "emptyValue": '""'}
+READ_EMPTY = {"nullValue": "\0", "emptyValue": ""}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV text, one file with a header per partition; quotes only where needed."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "encoding")}
+    df.write.options(**options, **WRITTEN_EMPTY, quoteAll="false").csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV text with a header; infer types only when no schema is given.
 
     Inference costs a full extra pass; production reads pass the schema kept from a first read.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, **READ_EMPTY)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)

@@ -15,7 +15,7 @@ from churnlab.streaming.tables import VersionedTable
 CITY_COUNTS_SCHEMA = "city string, n_rows bigint, customers bigint, churned bigint, churn_rate double"
 
 
-def read_snapshot_stream(spark: SparkSession, source: str, schema=SNAPSHOT_SCHEMA, files_per_batch: int | None = 1) -> DataFrame:
+def read_snapshot_stream(spark: SparkSession, source: str, schema=SNAPSHOT_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

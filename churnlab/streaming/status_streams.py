@@ -7,7 +7,7 @@ Redeliveries are dropped by a stateful de-duplication on update_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ LATEST_STATUS_SCHEMA = (
 DAILY_COUNTS_SCHEMA = "day date, customer_status string, n_updates bigint"
 
 
-def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed folder as a stream, by its declared schema, oldest files first."""
     reader = spark.readStream.schema(STATUS_UPDATE_SCHEMA)
     if files_per_batch:
@@ -75,6 +75,11 @@ def latest_status(spark: SparkSession, source: str, table: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
+def utc_day(at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86_400).cast("int"))
+
+
 def daily_status_counts(
     spark: SparkSession, source: str, table: str, checkpoint: str, allowance: str = "48 hours", available_now: bool = True
 ) -> StreamingQuery:
@@ -92,7 +97,7 @@ def daily_status_counts(
     target = VersionedTable(spark, table, DAILY_COUNTS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("w.start")).alias("day"), "customer_status", "n_updates")
+        rows = batch.select(utc_day(F.col("w.start")).alias("day"), "customer_status", "n_updates")
         target.commit(batch_id, lambda base: upsert(base, rows, ["day", "customer_status"]))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -112,6 +117,18 @@ def closed_daily_counts(
     counts = events.groupBy(F.window("effective_at", "1 day").alias("w"), "customer_status").agg(
         F.count(F.lit(1)).alias("n_updates")
     )
-    rows = counts.select(F.to_date(F.col("w.start")).alias("day"), "customer_status", "n_updates")
+    rows = counts.select(utc_day(F.col("w.start")).alias("day"), "customer_status", "n_updates")
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).start()
+
+
+def closed_days(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, allowance: str = "48 hours", available_now: bool = True
+) -> StreamingQuery:
+    """Append each UTC day with its number of valid events once, when the watermark closes it."""
+    feed = read_feed(spark, source).where(F.col("customer_status").isNotNull()).withWatermark("effective_at", allowance)
+    events = feed.dropDuplicates(["update_id", "effective_at"])
+    counts = events.groupBy(F.window("effective_at", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("n_updates"))
+    rows = counts.select(utc_day(F.col("w.start")).alias("day"), "n_updates")
     writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now).start()
