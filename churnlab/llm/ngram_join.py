@@ -3,7 +3,7 @@
 1. Every text gets a MinHash signature. Texts with equal sets form one group and go on as one row.
 2. Signatures are cut into bands; texts that share a band hash meet. Each links to the smallest id
    under that hash, never to every other one. Those whose signatures differ too much from it stay and
-   meet again without it, until none is left.
+   meet the next smallest ones, four times as many in each pass, until none is left.
 3. The linked texts form clusters. Within a cluster all pairs are compared on their full sets, in
    blocks of bounded size, as matrix products. Only counts and one edge per text leave a task.
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.corpus import map_groups, map_rows, read, saved
@@ -90,16 +90,19 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     bands, rows_each = bands_for(similarity)
     error = math.sqrt(similarity * (1 - similarity) / (bands * rows_each))
     waiting = sets.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    links = None
+    links, leaders = None, 1
     while True:
-        first = waiting.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-        met = saved(waiting.join(first.select("band", "b"), "band").where("a != b"), "met")
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("a"))
+        first = waiting.withColumn("rank", rank).where(F.col("rank") <= leaders).selectExpr("band", "a b")
+        met = saved(waiting.join(first, "band").where("a > b"), "met")
         if met.isEmpty():
             return links if links is not None else met.select("a", "b")
         tested = saved(agreement(met.select("a", "b").distinct(), sets), "tested")
         alike = tested.where(F.col("share") >= similarity - 4 * error).select("a", "b")
         links = alike if links is None else links.union(alike)
-        waiting = met.join(alike, ["a", "b"], "left_anti").select("a", "band")
+        settled = met.join(alike, ["a", "b"], "left_semi").select("band", "a").union(first.selectExpr("band", "b a"))
+        waiting = saved(met.select("band", "a").distinct().join(settled, ["band", "a"], "left_anti"), "waiting")
+        leaders *= 4
 
 
 def compare(sets: list[np.ndarray], similarity: float) -> np.ndarray:
