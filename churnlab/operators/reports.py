@@ -427,3 +427,24 @@ def city_rank(df: DataFrame, min_customers: int = 30) -> DataFrame:
         "city", "customers", "churned", "churn_rate",
         F.rank().over(Window.orderBy(F.desc("churn_rate"))).cast("int").alias("rank"),
     )
+
+
+def survival_curve(df: DataFrame, by: str = "contract", key: str = "customer_id") -> DataFrame:
+    """Share of customers still there after each month of tenure (Kaplan-Meier), per ``by``.
+
+    A customer who has not churned counts as at risk until its tenure and drops out unharmed.
+    """
+    customers = df.groupBy(key).agg(
+        F.max(by).alias(by),
+        F.max("tenure_months").alias("tenure_months"),
+        F.max(F.when(F.col("churn_value") == 1, 1).otherwise(0)).alias("_churned"),
+    )
+    ends = customers.where(F.col("tenure_months").isNotNull()).groupBy(by, "tenure_months").agg(
+        F.count(F.lit(1)).alias("_ended"), F.sum("_churned").alias("churned")
+    )
+    # The windows see one row per group and month, not customers.
+    longest_first = Window.partitionBy(by).orderBy(F.desc("tenure_months"))
+    shortest_first = Window.partitionBy(by).orderBy("tenure_months")
+    at_risk = ends.withColumn("at_risk", F.sum("_ended").over(longest_first))
+    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(shortest_first)
+    return at_risk.select(by, "tenure_months", "at_risk", "churned", survival.alias("survival"))

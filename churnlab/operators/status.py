@@ -9,7 +9,7 @@ update_id first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.expressions import normalize_key
@@ -131,3 +131,26 @@ def quarantine(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
     flagged = rows.select("update_id", "customer_id", issues.alias("issues")).where(F.size("issues") > 0)
     return flagged.dropDuplicates(["update_id"])
+
+
+def status_history(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per period in which a customer's status stayed the same, from the snapshot on.
+
+    Updates without ``effective_at`` have no place in time and are left out, as are customers
+    missing from the snapshot.
+    """
+    start = snapshot.groupBy("customer_id").agg(F.max("customer_status").alias("customer_status"))
+    last_word = F.max(F.struct("update_id", "customer_status")).alias("_u")
+    moves = valid_updates(feed).where(F.col("effective_at").isNotNull()).groupBy("customer_id", "effective_at").agg(last_word)
+    moves = moves.join(start, "customer_id", "left_semi").select(
+        "customer_id", F.col("_u.customer_status").alias("customer_status"), F.col("effective_at").alias("valid_from")
+    )
+    steps = start.withColumn("valid_from", F.lit(None).cast("timestamp")).unionByName(moves)
+    in_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"))
+    before = F.lag("customer_status").over(in_time)
+    marked = steps.withColumn("_new", F.col("valid_from").isNull() | ~F.col("customer_status").eqNullSafe(before))
+    valid_to = F.lead("valid_from").over(in_time)
+    return marked.where("_new").select(
+        "customer_id", F.row_number().over(in_time).alias("period"), "customer_status", "valid_from",
+        valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
+    )

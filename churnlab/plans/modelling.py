@@ -7,6 +7,7 @@ the encoded training and test sets persisted while it fits several models on the
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -232,25 +233,32 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return TU.summarize(spark, per_fold, FOREST_GRID, ["num_trees", "max_depth"])
 
 
-def tune_forest_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest tuning with ROS or RUS applied inside each fold to the fitting folds only."""
-    p = prepare(spark, data_dir)
-    folded = _folded(p)
+def _tune_resampled(
+    spark: SparkSession, data_dir: str, grid: list[dict], estimator: Callable[..., object], order: list[str]
+) -> DataFrame:
+    """Tune once per sampler; only the fitting folds are rebalanced, never the held-out one."""
+    folded = _folded(prepare(spark, data_dir))
     parts = []
-    for sampler in ("ros", "rus"):
+    for sampler, rebalance in (("ros", S.oversample), ("rus", S.undersample)):
 
-        def resample(rows: DataFrame, sampler: str = sampler) -> DataFrame:
-            balance = S.measure_balance(rows)
-            if sampler == "ros":
-                return S.oversample(rows, balance).drop("copy")
-            return S.undersample(rows, balance)
+        def resample(rows: DataFrame, rebalance: Callable[..., DataFrame] = rebalance) -> DataFrame:
+            return rebalance(rows, S.measure_balance(rows)).select(rows.columns)
 
-        per_fold = TU.cross_validate(spark, folded, FOREST_GRID, MO.forest_estimator, resample=resample)
-        summary = TU.summarize(spark, per_fold, FOREST_GRID, ["num_trees", "max_depth"])
-        parts.append(summary.select(F.lit(sampler).alias("sampler"), "*"))
+        per_fold = TU.cross_validate(spark, folded, grid, estimator, resample=resample)
+        parts.append(TU.summarize(spark, per_fold, grid, order).select(F.lit(sampler).alias("sampler"), "*"))
     return parts[0].unionByName(parts[1])
 
 
+def tune_forest_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest tuning with ROS or RUS applied inside each fold to the fitting folds only."""
+    return _tune_resampled(spark, data_dir, FOREST_GRID, MO.forest_estimator, ["num_trees", "max_depth"])
+
+
+def resampled_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree tuning with ROS or RUS applied inside each fold to the fitting folds only."""
+    return _tune_resampled(spark, data_dir, TREE_GRID, MO.tree_estimator, ["max_depth", "max_bins"])
+
+
 def best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best tuned tree and forest on all training rows and report test metrics."""
     p = prepare(spark, data_dir)

@@ -325,3 +325,24 @@ SELECT city, customers, churned, CAST(churned AS DOUBLE) / customers AS churn_ra
        CAST(rank() OVER (ORDER BY CAST(churned AS DOUBLE) / customers DESC) AS INTEGER) AS rank
 FROM g
 """
+
+
+def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still with the company after each month of tenure, per contract."""
+    return R.survival_curve(_snapshot(spark, data_dir))
+
+
+TENURE_SURVIVAL_CURVE_SQL = f"""
+WITH pc AS (
+  SELECT customer_id, max(contract) AS contract, max(tenure_months) AS tenure_months, {SQL_CHURNED_FLAG} AS ch
+  FROM churn_snapshot GROUP BY customer_id
+), ends AS (
+  SELECT contract, tenure_months, count(*) AS n, sum(ch) AS churned
+  FROM pc WHERE tenure_months IS NOT NULL GROUP BY ALL
+), risk AS (
+  SELECT *, sum(n) OVER (PARTITION BY contract ORDER BY tenure_months DESC) AS at_risk FROM ends
+)
+SELECT contract, tenure_months, CAST(at_risk AS BIGINT) AS at_risk, CAST(churned AS BIGINT) AS churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure_months) AS survival
+FROM risk
+"""

@@ -140,3 +140,28 @@ SNAPSHOT_DRIFT_SQL = (
     "sh AS (SELECT c.feature, greatest(0.0001, nb / tb) AS b, greatest(0.0001, ns / ts) AS s FROM c JOIN t ON c.feature = t.feature) "
     "SELECT feature, sum((s - b) * ln(s / b)) AS psi FROM sh GROUP BY feature"
 )
+
+
+def build_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every customer's status periods, for reports as of any point in time."""
+    path = os.path.join(run_dir(spark, "build_status_history"), "status_history")
+    ST.status_history(_snapshot(spark, data_dir), _feed(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+BUILD_STATUS_HISTORY_SQL = f"""
+WITH {SQL_NORMALIZED_FEED}, snap AS (
+  SELECT customer_id, max(customer_status) AS s FROM churn_snapshot GROUP BY customer_id
+), steps AS (
+  SELECT customer_id, s, NULL AS t FROM snap
+  UNION ALL
+  SELECT customer_id, arg_max(customer_status, update_id), effective_at FROM f SEMI JOIN snap USING (customer_id)
+  WHERE customer_status IS NOT NULL AND effective_at IS NOT NULL GROUP BY customer_id, effective_at
+), marked AS (
+  SELECT *, lag(s) OVER (PARTITION BY customer_id ORDER BY t NULLS FIRST) AS before FROM steps
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS period, s AS customer_status, t AS valid_from,
+       lead(t) OVER w AS valid_to, lead(t) OVER w IS NULL AS is_current
+FROM marked WHERE t IS NULL OR s IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY customer_id ORDER BY t NULLS FIRST)
+"""

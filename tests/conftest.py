@@ -12,7 +12,7 @@ import pytest
 
 from churnlab.session import local_session
 
-TABLES = ["churn_snapshot", "scoring_snapshot", "status_updates", "zip_population"]
+TABLES = ["churn_snapshot", "scoring_snapshot", "status_updates", "zip_population", "line_usage"]
 
 
 def data_root() -> str:
