@@ -102,6 +102,14 @@ def test_fuzzy_passages_are_chained(spark):
     assert abs(r["start_word"] - 30) <= 2 and abs(r["end_word"] - 110) <= 2 and r["identity"] > 0.9
 
 
+@pytest.mark.parametrize("gap", [50, 90, 130])
+def test_passages_with_other_text_between_them_stay_apart(gap):
+    one, two = prose(12, 60), prose(13, 60)
+    text, source = (" ".join([*one, *prose(seed, gap), *two]) for seed in (14, 15))
+    found = sorted(passages.shared_passages(text, source))
+    assert [(a0, a1) for a0, a1, *_ in found] == [(0, 60), (60 + gap, 120 + gap)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_bytes_of_repeated_strings_go(spark, seed):
     rnd = random.Random(seed)
