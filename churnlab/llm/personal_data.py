@@ -76,10 +76,9 @@ INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 
 _digit = "(?:" + "|".join(DIGIT_WORDS) + ")"
-ODD_CHARACTER = re.compile("[" + INVISIBLE + "".join(map(re.escape, LOOKALIKES)) + "]")
-BRACKETED = re.compile(r"[\[({<]\x20?(?:at|@|dot|\.)\x20?[\])}>]", re.IGNORECASE)
+_odd = "[" + INVISIBLE + "".join(map(re.escape, LOOKALIKES)) + "]"
 DISGUISE = re.compile(
-    rf"(?P<odd>{ODD_CHARACTER.pattern})"
+    rf"(?P<odd>{_odd})"
     r"|(?P<at>\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?|\x20at\x20(?=[a-z0-9-]+(?:\x20dot\x20|\.)[a-z]{2}))"
     r"|(?P<dot>\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?|(?<=[a-z0-9])\x20dot\x20(?=[a-z]{2}))"
     rf"|\b(?P<digit>{_digit})\b(?:[\x20-](?={_digit}\b))?"
@@ -88,14 +87,6 @@ DISGUISE = re.compile(
 )
 
 
-def disguised(text: str) -> bool:
-    """A cheap test that is true for every text in which the transducer can uncover an identifier."""
-    if (not text.isascii() and ODD_CHARACTER.search(text)) or BRACKETED.search(text):
-        return True
-    low = text.lower()
-    return " dot " in low or sum(low.count(f" {word} ") + low.count(f"-{word}-") for word in DIGIT_WORDS) >= 2
-
-
 def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
     """The text without disguises, and its pieces: place in it, place in the source, source length.
 
@@ -127,9 +118,9 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
 def detect_all(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans: the plain ones and those found under a disguise."""
     plain = detect(text)
-    if not disguised(text):
-        return plain, plain
     new, at, source, length = rewrite(text)
+    if new == text:
+        return plain, plain
     spans = set(plain)
     for start, kind, end in detect(new):
         i, j = bisect_right(at, start) - 1, bisect_right(at, end - 1) - 1
