@@ -2,7 +2,9 @@
 
 Numbers, capitalised words and units become typed placeholders. Windows of the resulting templates are
 joined by hash. Where windows of one question line up in a document, the fillers are compared: a
-re-parameterised copy replaces each value by one other value throughout, chance matches do not.
+re-parameterised copy replaces each name or unit by one other throughout, chance matches do not. A filler
+that breaks this counts like a changed word: its windows are not found, the others are. Numbers may be equal
+by chance, so each is replaced for itself.
 
 Windows with too few literal words are skipped. Questions shorter than a window are one window. Null
 and empty texts match nothing. Repeated documents and questions match each for itself.
@@ -12,13 +14,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.corpus import map_rows, read, saved
+from churnlab.llm.corpus import map_groups, map_rows, read, saved
 from churnlab.llm.shingles import mixed, runs
 
 WINDOW = 8
@@ -84,7 +87,8 @@ def fillers(words: list[str]) -> list[str]:
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
-    """Per question and window: its size, hash, place, fillers, and how many windows the question has."""
+    """Per question and window: its size, hash, place, the places of its fillers in the question, the
+    fillers, and how many windows the question has."""
 
     def rows(columns: list[list]) -> Iterator[tuple]:
         templates = Templates()
@@ -92,10 +96,15 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
             words = (text or "").split()
             size = min(WINDOW, len(words))
             at, hashes = templates.windows(words, size)
+            slots = [i for i, w in enumerate(words) if placeholder(w).startswith("<")]
             for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
-                yield item, size, h, i, fillers(words[i : i + size]), len(at)
+                own = [k for k in slots if i <= k < i + size]
+                yield item, size, h, i, own, fillers(words[i : i + size]), len(at)
 
-    schema = "item_id long, size int, window long, item_at long, item_fillers array<string>, n_windows int"
+    schema = (
+        "item_id long, size int, window long, item_at long, item_slots array<int>, item_fillers array<string>, "
+        "n_windows int"
+    )
     return map_rows(benchmark, ["item_id", "text"], schema, rows)
 
 
@@ -115,6 +124,20 @@ def matching_windows(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFram
     return map_rows(docs, ["doc_id", "text"], "doc_id long, size int, window long, at long, fillers array<string>", rows)
 
 
+def consistent(own: list[list[str]], other: list[list[str]], places: list[int], slots: list[list[int]]) -> set[int]:
+    """Places of the windows whose fillers are the question's ``own`` or its usual replacements."""
+    pairs = {slot: pair for at, x, y in zip(slots, own, other) for slot, pair in zip(at, zip(x, y))}
+    times = defaultdict(Counter)
+    for _, (x, y) in sorted(pairs.items()):
+        times[x][y] += 1
+    usual = {x: found.most_common(1)[0][0] for x, found in times.items()}
+    return {
+        at
+        for at, x, y in zip(places, own, other)
+        if x == y or all(usual[a] == b or placeholder(a) == "<number>" for a, b in zip(x, y))
+    }
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Pairs of document and question: ``share`` of the question's windows found with consistent fillers,
     and whether all fillers are the question's own (``verbatim``)."""
@@ -126,23 +149,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
         sizes, windows = part["size"].to_numpy(), part["window"].to_numpy().view(np.uint64)
         found = matching_windows(docs, {int(n): np.sort(windows[sizes == n]) for n in np.unique(sizes)})
         hits = found if hits is None else hits.union(found)
-    pairs = F.arrays_zip("item_fillers", "fillers")
-    lined_up = (
-        saved(hits, "windows")
-        .join(questions, ["size", "window"])
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.collect_set("item_at").alias("places"),
-            F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"),
-            F.max("n_windows").alias("n_windows"),
-        )
-        .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_fillers")))
-    )
+    lined_up = saved(hits, "windows").join(questions, ["size", "window"])
+    lined_up = lined_up.withColumn("shift", F.col("at") - F.col("item_at")).drop("size", "window", "at")
+
+    def rows(key: tuple, columns: dict[str, list]) -> Iterator[tuple]:
+        own, other = columns["item_fillers"], columns["fillers"]
+        places = consistent(own, other, columns["item_at"], columns["item_slots"])
+        if places:
+            yield *key[:2], list(places), columns["n_windows"][0], own == other
+
+    schema = "doc_id long, item_id long, places array<int>, n_windows int, verbatim boolean"
     return (
-        lined_up.groupBy("doc_id", "item_id")
+        map_groups(lined_up, ["doc_id", "item_id", "shift"], schema, rows)
+        .groupBy("doc_id", "item_id")
         .agg(
             (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("n_windows")).alias("share"),
-            F.min(F.forall("pairs", lambda p: p["item_fillers"] == p["fillers"])).alias("verbatim"),
+            F.min("verbatim").alias("verbatim"),
         )
         .where(F.col("share") >= share)
     )

@@ -93,6 +93,22 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.clean_documents(frame(spark, texts), benchmark.limit(0)).count() == 4
 
 
+def test_questions_with_one_odd_filler_are_found(spark):
+    # Made-up questions: a name changed in one of two places, and two numbers that are equal by chance.
+    names = "Today {a} sold seven red pens to a friend and kept the rest in a box that {b} had bought"
+    numbers = "a farmer has {} apples and {} pears so how many fruits are there in all"
+    texts = [names.format(a="Anna", b="Mary"), numbers.format(6, 7), numbers.format(5, 6), numbers.format(5, 5)]
+    benchmark = [(1, names.format(a="Anna", b="Anna")), (2, numbers.format(5, 5))]
+    benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
+    found = decontamination.contaminated(frame(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["verbatim"]) for r in found) == [
+        (0, 1, False),
+        (1, 2, False),
+        (2, 2, False),
+        (3, 2, True),
+    ]
+
+
 def test_fuzzy_passages_are_chained(spark):
     shared = prose(7, 80)
     fuzzy = [w if i % 20 else "changed" for i, w in enumerate(shared)]
