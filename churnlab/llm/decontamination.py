@@ -6,8 +6,9 @@ re-parameterised copy replaces each name or unit by one other throughout, chance
 that breaks this counts like a changed word: its windows are not found, the others are. Numbers may be equal
 by chance, so each is replaced for itself.
 
-Windows with too few literal words are skipped. Questions shorter than a window are one window. Null
-and empty texts match nothing. Repeated documents and questions match each for itself.
+Windows with too few literal words are joined on their exact words instead. Other numbers or names never
+match those, so the share found is also taken over the templates alone, and the larger one counts.
+Questions shorter than a window are one window. Null and empty texts match nothing. Repeated documents and questions match each for itself.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.corpus import map_groups, map_rows, read, saved
@@ -30,6 +31,7 @@ SHARE = 0.5
 #: Benchmark windows searched in one pass over the documents: 16 MB of hashes.
 PASS = 2_000_000
 
+MARKS = ".,;:!?()[]\"'“”"
 NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
@@ -45,7 +47,7 @@ KINDS = dict.fromkeys(NUMBER_WORDS, "<number>") | dict.fromkeys(UNITS, "<unit>")
 
 def placeholder(word: str) -> str:
     """The word in lower case without marks around it, or its placeholder."""
-    bare = word.strip(".,;:!?()[]\"'“”")
+    bare = word.strip(MARKS)
     if NUMBER.fullmatch(bare):
         return "<number>"
     low = bare.lower()
@@ -55,55 +57,64 @@ def placeholder(word: str) -> str:
 
 
 class Templates:
-    """Hashes of template words, remembered from text to text; the lowest bit marks placeholders."""
+    """Hashes of words and template words, remembered from text to text; the lowest bit marks placeholders."""
 
     def __init__(self) -> None:
         self.known: dict[str, int] = {}
+        self.exact: dict[str, int] = {}
 
-    def _hash(self, word: str) -> int:
-        if len(self.known) > 1_000_000:
-            self.known.clear()
-        name = placeholder(word)
-        code = zlib.crc32(name.encode()) << 32 | zlib.adler32(name.encode()[::-1])
-        self.known[word] = code = code & ~1 | name.startswith("<")
-        return code
+    def codes(self, words: list[str], exact: bool = False) -> np.ndarray:
+        """One hash per word, with ``exact`` of the word itself also where a placeholder stands for it."""
+        known = self.exact if exact else self.known
+        codes = list(map(known.get, words))
+        if None in codes:
+            if len(known) > 1_000_000:
+                known.clear()
+            for i, word in enumerate(words):
+                if codes[i] is None:
+                    name = placeholder(word)
+                    slot = name.startswith("<")
+                    name = "=" + word.strip(MARKS) if exact and slot else name
+                    code = zlib.crc32(name.encode()) << 32 | zlib.adler32(name.encode()[::-1])
+                    known[word] = codes[i] = code & ~1 | slot
+        return np.array(codes, np.uint64)
 
     def windows(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the windows with enough literal words."""
-        codes = list(map(self.known.get, words))
-        if None in codes:
-            codes = [self._hash(w) if c is None else c for w, c in zip(words, codes)]
-        if len(codes) < size or not size:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        codes = np.array(codes, np.uint64)
+        """Per window its hash, and whether it has enough literal words to be a template."""
+        if len(words) < size or not size:
+            return np.empty(0, np.uint64), np.empty(0, bool)
+        codes = self.codes(words)
         slots = np.concatenate([[0], np.cumsum(codes & np.uint64(1)).astype(np.int64)])
-        literal = size - (slots[size:] - slots[:-size])
-        at = np.flatnonzero(literal >= min(LITERALS, size))
-        return at, runs(mixed(codes), size)[at]
+        template = size - (slots[size:] - slots[:-size]) >= min(LITERALS, size)
+        hashes = runs(mixed(codes), size)
+        if not template.all():
+            hashes = np.where(template, hashes, runs(mixed(self.codes(words, exact=True)), size))
+        return hashes, template
 
 
 def fillers(words: list[str]) -> list[str]:
-    return [w.strip(".,;:!?()[]\"'“”") for w in words if placeholder(w).startswith("<")]
+    return [w.strip(MARKS) for w in words if placeholder(w).startswith("<")]
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
     """Per question and window: its size, hash, place, the places of its fillers in the question, the
-    fillers, and how many windows the question has."""
+    fillers, whether it is a template, and how many templates and windows the question has."""
 
     def rows(columns: list[list]) -> Iterator[tuple]:
         templates = Templates()
         for item, text in zip(*columns):
             words = (text or "").split()
             size = min(WINDOW, len(words))
-            at, hashes = templates.windows(words, size)
+            hashes, template = templates.windows(words, size)
+            counts = int(template.sum()), len(template)
             slots = [i for i, w in enumerate(words) if placeholder(w).startswith("<")]
-            for i, h in zip(at.tolist(), hashes.view(np.int64).tolist()):
+            for i, (h, t) in enumerate(zip(hashes.view(np.int64).tolist(), template.tolist())):
                 own = [k for k in slots if i <= k < i + size]
-                yield item, size, h, i, own, fillers(words[i : i + size]), len(at)
+                yield item, size, h, i, own, fillers(words[i : i + size]), t, *counts
 
     schema = (
         "item_id long, size int, window long, item_at long, item_slots array<int>, item_fillers array<string>, "
-        "n_windows int"
+        "template boolean, n_templates int, n_windows int"
     )
     return map_rows(benchmark, ["item_id", "text"], schema, rows)
 
@@ -116,9 +127,9 @@ def matching_windows(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFram
         for key, text in zip(*columns):
             words = (text or "").split()
             for size, hashes in wanted.items():
-                at, own = templates.windows(words, size)
-                found = hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own
-                for i, h in zip(at[found].tolist(), own[found].view(np.int64).tolist()):
+                own, _ = templates.windows(words, size)
+                found = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own)
+                for i, h in zip(found.tolist(), own[found].view(np.int64).tolist()):
                     yield key, size, h, i, fillers(words[i : i + size])
 
     return map_rows(docs, ["doc_id", "text"], "doc_id long, size int, window long, at long, fillers array<string>", rows)
@@ -147,8 +158,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     for number in range(passes):
         part = questions.where(F.pmod("window", F.lit(passes)) == number).select("size", "window").distinct().toArrow()
         sizes, windows = part["size"].to_numpy(), part["window"].to_numpy().view(np.uint64)
-        found = matching_windows(docs, {int(n): np.sort(windows[sizes == n]) for n in np.unique(sizes)})
-        hits = found if hits is None else hits.union(found)
+        part = matching_windows(docs, {int(n): np.sort(windows[sizes == n]) for n in np.unique(sizes)})
+        hits = part if hits is None else hits.union(part)
     lined_up = saved(hits, "windows").join(questions, ["size", "window"])
     lined_up = lined_up.withColumn("shift", F.col("at") - F.col("item_at")).drop("size", "window", "at")
 
@@ -156,14 +167,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
         own, other = columns["item_fillers"], columns["fillers"]
         places = consistent(own, other, columns["item_at"], columns["item_slots"])
         if places:
-            yield *key[:2], list(places), columns["n_windows"][0], own == other
+            templates = places.intersection(at for at, t in zip(columns["item_at"], columns["template"]) if t)
+            counts = columns["n_templates"][0], columns["n_windows"][0]
+            yield *key[:2], list(places), list(templates), *counts, own == other
+
+    def found(places: str, count: str) -> Column:
+        return F.try_divide(F.size(F.array_distinct(F.flatten(F.collect_list(places)))), F.max(count))
 
-    schema = "doc_id long, item_id long, places array<int>, n_windows int, verbatim boolean"
+    schema = (
+        "doc_id long, item_id long, places array<int>, templates array<int>, n_templates int, n_windows int, "
+        "verbatim boolean"
+    )
     return (
         map_groups(lined_up, ["doc_id", "item_id", "shift"], schema, rows)
         .groupBy("doc_id", "item_id")
         .agg(
-            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("n_windows")).alias("share"),
+            F.greatest(found("places", "n_windows"), found("templates", "n_templates")).alias("share"),
             F.min("verbatim").alias("verbatim"),
         )
         .where(F.col("share") >= share)

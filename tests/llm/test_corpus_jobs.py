@@ -109,6 +109,14 @@ def test_questions_with_one_odd_filler_are_found(spark):
     ]
 
 
+def test_questions_with_few_literal_words_are_found_verbatim(spark):
+    asked = ["What is 15 % of 80?", "Tom, Ann and Bob ran 5, 7 and 9 miles."]  # made up
+    texts = [f"he asked: {asked[0]} and left", f"then {asked[1]} so", "What is 16 % of 80?", "Tom, Ann and Bob"]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = decontamination.contaminated(frame(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"], r["verbatim"]) for r in found) == [(0, 0, 1, True), (1, 1, 1, True)]
+
+
 def test_fuzzy_passages_are_chained(spark):
     shared = prose(7, 80)
     fuzzy = [w if i % 20 else "changed" for i, w in enumerate(shared)]
