@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from churnlab.llm import decontamination, ngram_join, packing, passages, repeated_bytes, web_archive
 from churnlab.llm.corpus import work_folder
 
@@ -70,6 +71,13 @@ def test_links_match_all_pairs(spark):
     assert [rows[i]["class_id"] for i in range(len(texts))] == [0, 1, 2, 2, 4, 4, 4, 4, 4, 4, 10, 11]
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, None), (3, None), (4, "d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 3, 4]
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "COMPARED", 4)
     base = prose(3, 200)
