@@ -134,6 +134,14 @@ def test_fuzzy_passages_are_chained(spark):
     assert abs(r["start_word"] - 30) <= 2 and abs(r["end_word"] - 110) <= 2 and r["identity"] > 0.9
 
 
+def test_passages_meet_later_holders_of_their_seeds(spark):
+    shared = prose(20, 60)
+    parts = [shared[:34], shared[26:], shared, shared]  # every run of five words is in the first two
+    texts = [" ".join([*prose(21 + i, 40), *part, *prose(31 + i, 40)]) for i, part in enumerate(parts)]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert [(r["doc_id"], r["source_id"], r["start_word"], r["end_word"]) for r in found] == [(3, 2, 40, 100)]
+
+
 @pytest.mark.parametrize("gap", [50, 90, 130])
 def test_passages_with_other_text_between_them_stay_apart(gap):
     one, two = prose(12, 60), prose(13, 60)
