@@ -5,9 +5,10 @@
 2. Two sets at the wanted similarity differ in at most ``radius`` symbols, but for a stated tail. The symbols are cut
    into ``chunks``, so few that such signatures must agree in one chunk up to a single error. Every chunk is indexed
    once per place of that error, so all pairs within the radius share a key.
-3. Under a key, texts meet the smallest one there and are confirmed on their full sets. Texts that are linked already
-   need not meet. Keys with several groups left go on with the next smallest texts, four times as many in each
-   pass, until every pair under a key has met or is linked.
+3. Under a key, texts meet the smallest one there and are confirmed on their full sets. That links most copies.
+4. Texts whose keys still hold several groups meet all others within the radius, but for those that are in one
+   group already or cannot be similar: texts that share too few runs with all other groups together, and pairs
+   that differ in too many of their rarest runs.
 
 Texts with fewer than three words are one run. Null and empty texts have no runs and are linked with nothing.
 Repeated rows get equal results. Should an id name several texts, a link of one counts for all. Long texts are hashed
@@ -123,30 +124,70 @@ def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
 
 
+def run_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct runs of the texts with the given ids, one row each."""
+
+    def rows(columns: list[list]) -> Iterator[tuple]:
+        for key, text in zip(*columns):
+            grams = word_runs(text)
+            yield key, len(grams), grams.view(np.int64)
+
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return map_rows(texts, ["doc_id", "text"], "doc_id long, n long, runs array<long>", rows, 2000)
+
+
+def linkable(labels: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Texts (doc_id, label, n, runs) that share enough runs with other groups to be similar to a text there.
+
+    Similar sets have at least ``similarity`` of either in common.
+    """
+    texts = labels.join(sets, "doc_id")
+    runs_of = texts.select("doc_id", "label", "n", F.explode("runs").alias("run"))
+    holders = runs_of.groupBy("run").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    elsewhere = runs_of.join(holders.where("low < high"), "run").groupBy("doc_id", "n").count()
+    able = elsewhere.where(F.col("count") * 100 >= F.col("n") * round(100 * similarity))
+    return texts.join(able.select("doc_id"), "doc_id", "left_semi")
+
+
+def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups whose rarest runs leave room for ``similarity``.
+
+    All texts list their runs in one order, rarest first. If the first common run comes late in either list, the
+    runs behind it are too few. A similar text lacks so few runs that its first ones suffice.
+    """
+    percent = round(100 * similarity)
+    runs_of = texts.select("doc_id", "label", "n", F.explode("runs").alias("run"))
+    known = runs_of.join(runs_of.groupBy("run").agg(F.count("*").alias("holders")), "run")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "run"))
+    lacking = F.floor(F.col("n") * (100 - percent) / 100)
+    rare = known.withColumn("place", place).where((F.col("place") <= lacking + 1) & (F.col("holders") > 1))
+    rare = saved(rare.select("run", "doc_id", "label", "n", (F.col("n") - F.col("place") + 1).alias("left")), "rare")
+    x, y = rare.toDF("run", "a", "x", "n", "left"), rare.toDF("run", "b", "y", "m", "rest")
+    room = F.least("left", "rest") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    return x.join(y, "run").where(room & F.expr("a < b AND x != y")).select("a", "b").distinct()
+
+
 def linked_groups(docs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """``doc_id`` and ``label``, the smallest id linked with it, for texts that share a key with others."""
+    near = radius_for(similarity)
     key = Window.partitionBy("key")
     met = rows.select("doc_id", F.explode("keys").alias("key"))
     met = met.withColumn("low", F.min("doc_id").over(key)).withColumn("high", F.max("doc_id").over(key))
-    waiting = saved(met.where("low < high").select("key", "doc_id"), "waiting")
-    labels = saved(waiting.select("doc_id").distinct().withColumn("label", F.col("doc_id")), "labels")
+    met = saved(met.where("low < high").select("key", "doc_id", "low"), "met")
+    labels = saved(met.select("doc_id").distinct().withColumn("label", F.col("doc_id")), "labels")
     planes = saved(rows.join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", "planes"), "planes")
-    near = radius_for(similarity)
-    leaders = 1
-    while True:
-        split = waiting.join(labels, "doc_id").withColumn("rank", F.row_number().over(key.orderBy("doc_id")))
-        split = split.withColumn("low", F.min("label").over(key)).withColumn("high", F.max("label").over(key))
-        waiting = saved(split.where("low < high").drop("low", "high"), "waiting")
-        if waiting.isEmpty():
-            return labels
-        first = waiting.where(F.col("rank") <= leaders).selectExpr("key", "doc_id a", "label other")
-        pairs = waiting.join(first, "key").where("doc_id > a AND label != other").selectExpr("a", "doc_id b").distinct()
+
+    def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(planes.toDF("a", "x"), "a").join(planes.toDF("b", "y"), "b")
-        pairs = saved(pairs.where(distance("x", "y") <= near).select("a", "b"), "pairs")
-        links = saved(confirmed(pairs, docs, similarity), "links")
-        labels = saved(joined(labels, links), "labels")
-        waiting = waiting.where(F.col("rank") > leaders).select("key", "doc_id")
-        leaders *= 4
+        close = saved(pairs.where(distance("x", "y") <= near).select("a", "b"), "pairs")
+        return saved(joined(labels, saved(confirmed(close, docs, similarity), "links")), "labels")
+
+    labels = linked(met.where("low < doc_id").selectExpr("low a", "doc_id b").distinct())
+    groups = met.join(labels, "doc_id").groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    split = met.join(groups.where("least < most"), "key").select("doc_id").distinct()
+    waiting = saved(labels.join(split, "doc_id", "left_semi"), "waiting")
+    able = saved(linkable(waiting, run_sets(docs, waiting.select("doc_id")), similarity), "linkable")
+    return linked(rare_run_pairs(able, similarity))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
