@@ -36,7 +36,7 @@ BITS = 8
 SLOTS = 64  # tasks that may share the comparisons with one text
 
 
-def radius_for(similarity: float, recall: float = 0.999) -> int:
+def radius_for(similarity: float, recall: float = 0.9999) -> int:
     """The number of differing symbols that sets at ``similarity`` keep to with probability ``recall``."""
     share, total = 1 - similarity, 0.0
     for radius in range(SYMBOLS):
