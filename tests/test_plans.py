@@ -25,6 +25,6 @@ def test_smote_plan_has_no_python_and_no_cartesian(spark, sf_small):
 
 
 def test_lsh_plan_has_no_cartesian(spark, sf_small):
-    pts = resampling.minority_anchors(spark, sf_small)
+    pts = resampling.minority_vectors(spark, sf_small)
     text = plan_text(N.knn_lsh(pts, 4))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
