@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlab.operators import areas
 from churnlab.operators import reports as R
 from churnlab.sources.tables import read_table
 
@@ -346,3 +347,24 @@ SELECT contract, tenure_months, CAST(at_risk AS BIGINT) AS at_risk, CAST(churned
        product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure_months) AS survival
 FROM risk
 """
+
+
+def churn_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and churners within 25 km of every place, and how many churners exceed the company average."""
+    return areas.churn_hotspots(_snapshot(spark, data_dir))
+
+
+CHURN_HOTSPOTS_SQL = """
+WITH pc AS (
+  SELECT latitude, longitude, customer_id, max(CASE WHEN churn_value = 1 THEN 1 ELSE 0 END) AS c FROM churn_snapshot
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL
+), p AS (SELECT latitude, longitude, count(*) AS n, sum(c) AS c FROM pc GROUP BY latitude, longitude),
+overall AS (SELECT sum(c) / CAST(sum(n) AS DOUBLE) AS r FROM p),
+near AS (
+  SELECT a.latitude, a.longitude, b.n, b.c FROM p a JOIN p b
+  ON 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+     + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 25.0
+), s AS (SELECT latitude, longitude, CAST(sum(n) AS BIGINT) AS customers, CAST(sum(c) AS BIGINT) AS churned FROM near GROUP BY ALL)
+SELECT latitude, longitude, customers, churned, churned / CAST(customers AS DOUBLE) AS churn_rate,
+       churned - customers * r AS excess_churned FROM s, overall
+"""
