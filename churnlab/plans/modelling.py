@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.operators import bootstrap as BO
 from churnlab.operators import cleaning as C
 from churnlab.operators import features as FE
 from churnlab.operators import metrics as M
@@ -183,21 +185,27 @@ def training_sets(spark: SparkSession, p: Prepared) -> dict[str, DataFrame]:
     }
 
 
+def fitted_pairs(spark: SparkSession, p: Prepared) -> dict[tuple[str, str], Callable[..., DataFrame]]:
+    """k-means, tree and forest fitted on each of the four training sets: a scoring function per (model, sampler)."""
+    pairs = {}
+    for sampler, train in training_sets(spark, p).items():
+        km = MO.fit_kmeans(train)
+        pairs["kmeans", sampler] = partial(MO.kmeans_scores, km, MO.cluster_labels(MO.assign_clusters(km, train)))
+        for name, est in (("tree", MO.tree_estimator()), ("forest", MO.forest_estimator())):
+            pairs[name, sampler] = partial(MO.score, MO.fit_classifier(est, train))
+    return pairs
+
+
 def resampler_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of k-means, tree and forest fitted on each of four training sets."""
     p = prepare(spark, data_dir)
-    sets = training_sets(spark, p)
     scored = []
-    for sampler, train in sets.items():
-        km = MO.fit_kmeans(train)
-        mapping = MO.cluster_labels(MO.assign_clusters(km, train))
-        k_scores = MO.kmeans_scores(km, mapping, p.test).select(
-            "label", "prediction", F.lit(None).cast("double").alias("probability")
-        )
-        scored.append(k_scores.withColumns({"model": F.lit("kmeans"), "sampler": F.lit(sampler)}))
-        for name, est in (("tree", MO.tree_estimator()), ("forest", MO.forest_estimator())):
-            s = MO.score(MO.fit_classifier(est, train), p.test).select("label", "prediction", "probability")
-            scored.append(s.withColumns({"model": F.lit(name), "sampler": F.lit(sampler)}))
+    for (name, sampler), scorer in fitted_pairs(spark, p).items():
+        s = scorer(p.test)
+        if name == "kmeans":
+            s = s.withColumn("probability", F.lit(None).cast("double"))
+        s = s.select("label", "prediction", "probability")
+        scored.append(s.withColumns({"model": F.lit(name), "sampler": F.lit(sampler)}))
     allrows = scored[0]
     for s in scored[1:]:
         allrows = allrows.unionByName(s)
@@ -215,6 +223,24 @@ def resampler_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def resampler_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain of each resampled training set over the original one per model and metric, with 95 % intervals.
+
+    The test customers are drawn anew 1,000 times; all models are judged on the same draws.
+    """
+    p = prepare(spark, data_dir)
+    pairs = fitted_pairs(spark, p)
+    names = list(pairs)
+    patterns = BO.customer_patterns(BO.with_predictions(p.test, list(pairs.values())))
+    base = {at: names.index((model, "original")) for at, (model, sampler) in enumerate(names) if sampler != "original"}
+    rows = [(*names[model], *rest) for model, *rest in BO.gain_intervals(patterns, base)]
+    p.release()
+    values = "base double, value double, gain double, lower double, upper double"
+    out = spark.createDataFrame(rows, f"model string, sampler string, metric string, {values}")
+    verdict = F.when(F.col("lower") > 0, "better").when(F.col("upper") < 0, "worse").otherwise("unclear")
+    return out.withColumn("verdict", verdict)
+
+
 def _folded(p: Prepared) -> DataFrame:
     return p.train.withColumn("fold", FE.fold_of("customer_id"))
 
