@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from churnlab.operators import bootstrap as BO
 from churnlab.operators import cleaning as C
 from churnlab.operators import features as FE
+from churnlab.operators import importance as IM
 from churnlab.operators import metrics as M
 from churnlab.operators import models as MO
 from churnlab.operators import neighbours as N
@@ -26,6 +27,7 @@ from churnlab.operators import sampling as S
 from churnlab.operators import smote as SM
 from churnlab.operators import tuning as TU
 from churnlab.plans.preparation import CLEAN_CTE, clean, sql_hash
+from churnlab.schema import FEATURE_NAMES
 from churnlab.session import run_dir
 from churnlab.sources.tables import read_table
 
@@ -99,6 +101,16 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.score(MO.fit_classifier(MO.forest_estimator(), p.train), p.test)
 
 
+def churn_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer attributes ranked by how much the forest's ranking of test rows suffers when they are shuffled."""
+    p = prepare(spark, data_dir)
+    model = MO.fit_classifier(MO.forest_estimator(), p.train)
+    used = [int(i) for i in model.featureImportances.indices]
+    out = IM.permutation_importance(spark, partial(MO.score, model), p.test, FEATURE_NAMES, used)
+    p.release()
+    return out
+
+
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest probabilities against observed churn by probability decile."""
     return M.calibration(forest_predict(spark, data_dir))
