@@ -28,6 +28,7 @@ TRAIN_SHARE_PERCENT = 70
 N_FOLDS = 3
 # Largest category dictionary an encoder accepts; it is held on the driver like any fitted model.
 MAX_DICTIONARY_ENTRIES = 1_000_000
+DECISION_SCHEMA = "feature string, position int, kept boolean, dropped_for string, r double"
 
 
 def split_bucket(key: str = "customer_id") -> Column:
@@ -235,9 +236,56 @@ def prune_correlated(spark: SparkSession, matrix: DataFrame, order: Sequence[str
             out.append((feat, pos, True, None, None))
         else:
             out.append((feat, pos, False, culprit, float(r[(feat, culprit)])))
-    return spark.createDataFrame(
-        out, "feature string, position int, kept boolean, dropped_for string, r double"
-    )
+    return spark.createDataFrame(out, DECISION_SCHEMA)
+
+
+@dataclass
+class FeatureList:
+    """The features that pruning kept, in table order, with the encodings of all columns."""
+
+    encoder: Encoder
+    decisions: list[tuple[str, int, bool, str | None, float | None]]
+
+    @property
+    def kept(self) -> list[str]:
+        return [feature for feature, _, kept, _, _ in sorted(self.decisions, key=lambda d: d[1]) if kept]
+
+    def vector(self) -> Column:
+        """The feature array: codes for text, bins for binned columns, other values as they are."""
+
+        def encoded(name: str) -> Column:
+            if name in self.encoder.codes:
+                return self.encoder.code(name)
+            return self.encoder.bin(name) if name in self.encoder.cuts else F.col(name).cast("double")
+
+        return F.array(*map(encoded, self.kept))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.decisions, DECISION_SCHEMA)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the decisions and encodings below ``path``, for scoring rows that come later."""
+        codes, cuts = self.encoder.to_tables(spark)
+        for name, table in (("features", self.table(spark)), ("codes", codes), ("cuts", cuts)):
+            table.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureList:
+        encoder = Encoder.from_tables(spark.read.parquet(f"{path}/codes"), spark.read.parquet(f"{path}/cuts"))
+        return cls(encoder, [tuple(row) for row in spark.read.parquet(f"{path}/features").collect()])
+
+
+def fit_feature_list(
+    spark: SparkSession, df: DataFrame, train: Column, exclude: Sequence[str], threshold: float = 0.7
+) -> FeatureList:
+    """Fit encodings and prune correlated features, both on the training rows of ``df`` only.
+
+    ``exclude`` names the key, the label and columns that repeat the label.
+    """
+    encoder = fit_encoder(df, train, categories=string_columns(df, exclude))
+    encoded, names = encoded_columns(df.where(train), encoder, exclude)
+    decisions = prune_correlated(spark, correlation_matrix(spark, encoded, names), names, threshold)
+    return FeatureList(encoder, [tuple(row) for row in decisions.collect()])
 
 
 def imbalance(df: DataFrame, label: str = "churn_value") -> DataFrame:

@@ -50,7 +50,11 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     df, enc = _clean_and_encoder(spark, data_dir)
-    table = FE.feature_table(df, enc)
+    return divide(FE.feature_table(df, enc), enc)
+
+
+def divide(table: DataFrame, enc: FE.Encoder) -> Prepared:
+    """Training and test rows of a feature table, persisted."""
     train = table.where("is_train").select("customer_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     test = table.where(~F.col("is_train")).select("customer_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(train, test, enc)

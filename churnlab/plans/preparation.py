@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlab.operators import cleaning as C
 from churnlab.operators import features as FE
 from churnlab.plans.cleaning import CLEAN_SNAPSHOT_SQL, NAMES, STRINGS
 from churnlab.schema import BINNED_FEATURES, CATEGORY_FEATURES, RAW_FEATURES, UNINFORMATIVE_COLUMNS
+from churnlab.session import run_dir
 from churnlab.sources.tables import read_table
 
 
@@ -183,6 +185,26 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.prune_correlated(spark, FE.correlation_matrix(spark, encoded, names), names, 0.7)
 
 
+def pruned_table(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, FE.FeatureList]:
+    """Vectors (customer_id, label, is_train, features) of the features that pruning keeps on the training rows.
+
+    The kept and dropped features and the encodings are written below ``out_dir``.
+    """
+    df = clean(spark, data_dir)
+    features = FE.fit_feature_list(spark, df, FE.is_train(), ("customer_id", "churn_value", "customer_status"))
+    features.save(spark, out_dir)
+    label = F.col("churn_value").cast("int").alias("label")
+    return df.select("customer_id", label, FE.is_train().alias("is_train"), features.vector().alias("features")), features
+
+
+def pruned_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors of the features kept by correlation pruning, written beside the list of features."""
+    out = run_dir(spark, "pruned_feature_vectors")
+    table, _ = pruned_table(spark, data_dir, out)
+    table.write.parquet(f"{out}/vectors")
+    return spark.read.parquet(f"{out}/vectors")
+
+
 def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes of the training rows and their rounded ratio."""
     return FE.imbalance(clean(spark, data_dir).where(FE.is_train()))
