@@ -9,11 +9,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import bootstrap as BO
@@ -25,10 +24,12 @@ from churnlab.operators import models as MO
 from churnlab.operators import neighbours as N
 from churnlab.operators import sampling as S
 from churnlab.operators import smote as SM
+from churnlab.operators import status as ST
 from churnlab.operators import tuning as TU
 from churnlab.plans.preparation import CLEAN_CTE, clean, sql_hash
 from churnlab.schema import FEATURE_NAMES
-from churnlab.session import run_dir
+from churnlab.session import run_dir, shared_dir
+from churnlab.sources import models as MS
 from churnlab.sources.tables import read_table
 
 TREE_GRID = [{"max_depth": d, "max_bins": b} for d in (2, 5, 10) for b in (10, 20, 30)]
@@ -261,18 +262,92 @@ def _folded(p: Prepared) -> DataFrame:
     return p.train.withColumn("fold", FE.fold_of("customer_id"))
 
 
+def _tuning_path(spark: SparkSession, data_dir: str, model: str) -> str:
+    """Where the tuning results for the snapshot's current files are stored."""
+    return os.path.join(shared_dir(spark), "tuning", model, MS.file_digest(read_table(spark, data_dir, "churn_snapshot")))
+
+
 def tune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold tuning of the tree over depth and bins on unresampled training rows."""
+    """Three-fold tuning of the tree over depth and bins on unresampled training rows. The result is stored."""
     p = prepare(spark, data_dir)
     per_fold = TU.cross_validate(spark, _folded(p), TREE_GRID, MO.tree_estimator)
-    return TU.summarize(spark, per_fold, TREE_GRID, ["max_depth", "max_bins"])
+    result = TU.summarize(spark, per_fold, TREE_GRID, ["max_depth", "max_bins"])
+    return MS.store_result(result, _tuning_path(spark, data_dir, "tree"))
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold tuning of the forest over tree count and depth on unresampled training rows."""
+    """Three-fold tuning of the forest over tree count and depth on unresampled training rows. The result is stored."""
     p = prepare(spark, data_dir)
     per_fold = TU.cross_validate(spark, _folded(p), FOREST_GRID, MO.forest_estimator)
-    return TU.summarize(spark, per_fold, FOREST_GRID, ["num_trees", "max_depth"])
+    result = TU.summarize(spark, per_fold, FOREST_GRID, ["num_trees", "max_depth"])
+    return MS.store_result(result, _tuning_path(spark, data_dir, "forest"))
+
+
+def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and weighted F1 for 19 probability thresholds, from forests that did not see the rows they score.
+
+    The best threshold is chosen on training rows alone; test rows only show what it is worth.
+    """
+    percents = range(5, 100, 5)
+    p = prepare(spark, data_dir)
+    folded = _folded(p)
+    parts = []
+    for fold in range(FE.N_FOLDS):
+        model = MO.fit_classifier(MO.forest_estimator(), folded.where(F.col("fold") != fold))
+        parts.append(MO.score(model, folded.where(F.col("fold") == fold)))
+    held_out = M.derived_metrics(M.threshold_counts(reduce(DataFrame.unionByName, parts), percents))
+    final = MO.score(MO.fit_classifier(MO.forest_estimator(), p.train), p.test)
+    tested = M.derived_metrics(M.threshold_counts(final, percents)).selectExpr("threshold_pct", "weighted_f1 test_weighted_f1")
+    best = held_out.orderBy(F.desc("weighted_f1"), F.abs(F.col("threshold_pct") - 50), "threshold_pct").first()
+    p.release()
+    chosen = F.col("threshold_pct") == (best["threshold_pct"] if best else None)
+    return held_out.join(tested, "threshold_pct").select(
+        "threshold_pct", "tp", "fp", "fn", "tn", "weighted_f1", "test_weighted_f1", chosen.alias("is_best")
+    )
+
+
+def retrain(spark: SparkSession, data_dir: str, store: MS.ModelStore, run: str) -> DataFrame:
+    """Fit a new forest on labels refreshed by the status feed and promote it if it ranks test rows better.
+
+    The model in use is loaded from the store. The new one is stored as version ``run`` with its encodings. Both are
+    judged by the refreshed labels, each with its own encodings. Repeating a run promotes nothing again.
+    """
+    merged = ST.merge_status(ST.snapshot_status(read_table(spark, data_dir, "churn_snapshot")), read_table(spark, data_dir, "status_updates"))
+    labels = merged.where("churn_value IN (0, 1)").select("customer_id", F.col("churn_value").alias("label"))
+    p = prepare(spark, data_dir)
+    in_use = store.in_use(before=run)
+    train = p.train.drop("label").join(labels, "customer_id")
+    store.save(run, MO.fit_classifier(MO.forest_estimator(), train), p.encoder)
+    test = clean(spark, data_dir).where(~FE.is_train()).join(labels, "customer_id")
+    scored = []
+    for name, version in (("old", in_use), ("new", run)):
+        model, encoder = store.load(version)
+        vectors = test.select("customer_id", "label", encoder.features().alias("features"))
+        scored.append(MO.score(model, vectors).withColumn("model", F.lit(name)))
+    rows = scored[0].unionByName(scored[1]).persist(StorageLevel.MEMORY_AND_DISK)
+    areas = M.score_auc(rows, ["model"], score="probability").select("model", "auc")
+    found = M.classification_metrics(rows, ["model"]).join(areas, "model").collect()
+    auc = {row["model"]: row["auc"] or 0.0 for row in found}
+    promoted = "new" if auc and auc["new"] > auc["old"] else "old"
+    store.promote({"old": in_use, "new": run}[promoted], run)
+    rows.unpersist()
+    p.release()
+    names = ("model", "tp", "fp", "fn", "tn", "weighted_f1", "auc")
+    out = spark.createDataFrame(
+        [tuple(row[n] for n in names) for row in found],
+        "model string, tp long, fp long, fn long, tn long, weighted_f1 double, auc double",
+    )
+    n_test = (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_test")
+    return out.select("model", n_test, *names[1:], (F.col("model") == promoted).alias("promoted"))
+
+
+def retrain_with_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and promote the snapshot's forest, then retrain it with the status feed's labels."""
+    store = MS.ModelStore(spark, os.path.join(run_dir(spark, "retrain_with_status_feed"), "store"))
+    p = prepare(spark, data_dir)
+    store.save("snapshot", MO.fit_classifier(MO.forest_estimator(), p.train), p.encoder)
+    store.promote("snapshot", "snapshot")
+    return retrain(spark, data_dir, store, "status-feed")
 
 
 def _tune_resampled(
@@ -302,15 +377,17 @@ def resampled_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the best tuned tree and forest on all training rows and report test metrics."""
+    """Refit the best tuned tree and forest on all training rows and report test metrics.
+
+    Settings come from the stored tuning results of the same snapshot files; tuning runs only where there are none.
+    """
+
+    def best(model: str, tune: Callable[..., DataFrame]) -> Row:
+        path = _tuning_path(spark, data_dir, model)
+        return MS.stored_result(spark, path, lambda: tune(spark, data_dir)).where("is_best").first()
+
+    tree_best, forest_best = best("tree", tune_tree), best("forest", tune_forest)
     p = prepare(spark, data_dir)
-    folded = _folded(p)
-    tree_best = TU.summarize(
-        spark, TU.cross_validate(spark, folded, TREE_GRID, MO.tree_estimator), TREE_GRID, ["max_depth", "max_bins"]
-    ).where("is_best").first()
-    forest_best = TU.summarize(
-        spark, TU.cross_validate(spark, folded, FOREST_GRID, MO.forest_estimator), FOREST_GRID, ["num_trees", "max_depth"]
-    ).where("is_best").first()
     tree = MO.fit_classifier(MO.tree_estimator(tree_best["max_depth"], tree_best["max_bins"]), p.train)
     forest = MO.fit_classifier(MO.forest_estimator(forest_best["num_trees"], forest_best["max_depth"]), p.train)
     rows = MO.score(tree, p.test).withColumns(
@@ -335,24 +412,11 @@ def clean_scoring(df: DataFrame) -> DataFrame:
     return C.clean_snapshot(df)
 
 
-def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str, str]:
-    """Fit the forest on the original training set and persist it with its encodings."""
+def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Fit the forest on the original training set and write it with its encodings."""
     p = prepare(spark, data_dir)
-    model = MO.fit_classifier(MO.forest_estimator(), p.train)
-    model_path = os.path.join(out_dir, "forest")
-    codes_path = os.path.join(out_dir, "codes")
-    cuts_path = os.path.join(out_dir, "cuts")
-    model.write().overwrite().save(model_path)
-    codes, cuts = p.encoder.to_tables(spark)
-    codes.write.mode("overwrite").parquet(codes_path)
-    cuts.write.mode("overwrite").parquet(cuts_path)
-    return model_path, codes_path, cuts_path
-
-
-def load_scoring_model(spark: SparkSession, out_dir: str) -> tuple[RandomForestClassificationModel, FE.Encoder]:
-    model = RandomForestClassificationModel.load(os.path.join(out_dir, "forest"))
-    enc = FE.Encoder.from_tables(spark.read.parquet(os.path.join(out_dir, "codes")), spark.read.parquet(os.path.join(out_dir, "cuts")))
-    return model, enc
+    MS.save_forest(spark, MO.fit_classifier(MO.forest_estimator(), p.train), p.encoder, out_dir)
+    p.release()
 
 
 def score_customers(model, enc: FE.Encoder, rows: DataFrame) -> DataFrame:
@@ -366,7 +430,7 @@ def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score next quarter's customers with the persisted forest and write the scores table."""
     out = run_dir(spark, "score_new_customers")
     train_scoring_model(spark, data_dir, out)
-    model, enc = load_scoring_model(spark, out)
+    model, enc = MS.load_forest(spark, out)
     rows = clean_scoring(read_table(spark, data_dir, "scoring_snapshot"))
     scores = score_customers(model, enc, rows)
     one_each = scores.groupBy("customer_id").agg(F.max("churn_probability").alias("churn_probability"))

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlab.functions.expressions import safe_ratio
 from churnlab.operators.cleaning import typed_snapshot
-from churnlab.plans.modelling import load_scoring_model, score_customers
+from churnlab.plans.modelling import score_customers
 from churnlab.schema import SCORING_SCHEMA, SNAPSHOT_SCHEMA
+from churnlab.sources.models import load_forest
 from churnlab.streaming.tables import VersionedTable
 
 CITY_COUNTS_SCHEMA = "city string, n_rows bigint, customers bigint, churned bigint, churn_rate double"
@@ -62,7 +63,7 @@ def score_new_customers(
     batch job cleans them; an exact repeat of a row already seen is dropped, so each
     customer's probability is appended once, also across restarts.
     """
-    model, encoder = load_scoring_model(spark, model_dir)
+    model, encoder = load_forest(spark, model_dir)
     rows = typed_snapshot(read_snapshot_stream(spark, source, SCORING_SCHEMA))
     clean = rows.na.drop(how="any").dropDuplicates(rows.columns)
     scores = score_customers(model, encoder, clean)
