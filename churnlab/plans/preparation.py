@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.operators import categories as CA
 from churnlab.operators import cleaning as C
 from churnlab.operators import features as FE
 from churnlab.plans.cleaning import CLEAN_SNAPSHOT_SQL, NAMES, STRINGS
@@ -205,6 +206,36 @@ def pruned_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/vectors")
 
 
+SEGMENT_COLUMNS = ["zip_code", "tenure_months", "contract", "internet_type", "offer"]
+
+
+def encode_micro_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and churn rate of every customer's mix of place, tenure, contract, internet type and offer."""
+    segment = F.concat_ws("|", *[F.col(c).cast("string") for c in SEGMENT_COLUMNS]).alias("segment")
+    rows = clean(spark, data_dir).select("customer_id", FE.is_train().alias("is_train"), segment, "churn_value")
+    fold = F.when(F.col("is_train"), FE.fold_of())
+    counts = CA.count_values(rows.where("is_train"), "segment", fold)
+    dictionary = CA.write_dictionary(counts, "segment", run_dir(spark, "encode_micro_segments"))
+    coded = CA.encode_values(rows, "segment", dictionary, fold)
+    return coded.select("customer_id", "is_train", "segment", "code", "churn_rate")
+
+
+ENCODE_MICRO_SEGMENTS_SQL = f"""
+WITH {CLEAN_CTE}, r AS (
+  SELECT customer_id, {sql_hash('split', 'customer_id')} % 100 < 70 AS is_train, churn_value AS y,
+         concat_ws('|', zip_code, tenure_months, contract, internet_type, offer) AS segment,
+         CASE WHEN {sql_hash('split', 'customer_id')} % 100 < 70 THEN {sql_hash('fold', 'customer_id')} % 3 ELSE -1 END AS fold FROM clean
+), t AS (SELECT * FROM r WHERE is_train),
+codes AS (SELECT segment, row_number() OVER (ORDER BY count(*) DESC, segment) - 1 AS code FROM t GROUP BY segment),
+folds AS (SELECT DISTINCT fold FROM r),
+rates AS (SELECT f.fold, sum(y) / CAST(count(*) AS DOUBLE) AS r FROM folds f JOIN t ON t.fold <> f.fold GROUP BY f.fold),
+known AS (SELECT f.fold, segment, count(*) AS m, sum(y) AS c FROM folds f JOIN t ON t.fold <> f.fold GROUP BY f.fold, segment)
+SELECT r.customer_id, r.is_train, r.segment, CAST(coalesce(code, (SELECT count(*) FROM codes)) AS INTEGER) AS code,
+       CASE WHEN m IS NULL THEN rates.r ELSE (c + 20 * rates.r) / (m + 20) END AS churn_rate
+FROM r JOIN rates USING (fold) LEFT JOIN codes USING (segment) LEFT JOIN known ON known.fold = r.fold AND known.segment = r.segment
+"""
+
+
 def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes of the training rows and their rounded ratio."""
     return FE.imbalance(clean(spark, data_dir).where(FE.is_train()))
