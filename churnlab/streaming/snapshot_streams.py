@@ -11,7 +11,7 @@ from churnlab.operators.cleaning import typed_snapshot
 from churnlab.plans.modelling import score_customers
 from churnlab.schema import SCORING_SCHEMA, SNAPSHOT_SCHEMA
 from churnlab.sources.models import load_forest
-from churnlab.streaming.tables import VersionedTable
+from churnlab.streaming.tables import KeyedTable
 
 CITY_COUNTS_SCHEMA = "city string, n_rows bigint, customers bigint, churned bigint, churn_rate double"
 
@@ -28,7 +28,7 @@ def _trigger(writer, available_now: bool):
 
 
 def city_churn_counts(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running rows, distinct customers and churn per city, rewritten in complete mode.
+    """Running rows, distinct customers and churn per city; each micro-batch upserts the cities it changed.
 
     Streaming has no distinct count, so the stream is unioned with its own de-duplicated
     (city, customer) stream: raw rows add to rows and churn, first sightings add one
@@ -44,13 +44,13 @@ def city_churn_counts(spark: SparkSession, source: str, table: str, checkpoint:
         F.sum("_u").cast("long").alias("customers"),
         F.sum("_c").cast("long").alias("churned"),
     )
-    target = VersionedTable(spark, table, CITY_COUNTS_SCHEMA)
+    target = KeyedTable(spark, table, CITY_COUNTS_SCHEMA, ["city"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        full = batch.select("city", "n_rows", "customers", "churned", safe_ratio("churned", "customers").alias("churn_rate"))
-        target.commit(batch_id, lambda base: full)
+        changed = batch.select("city", "n_rows", "customers", "churned", safe_ratio("churned", "customers").alias("churn_rate"))
+        target.upsert(batch_id, changed)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now).start()
 
 

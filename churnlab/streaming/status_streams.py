@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlab.functions.expressions import normalize_key
 from churnlab.schema import STATUS_UPDATE_SCHEMA
-from churnlab.streaming.tables import VersionedTable, upsert
+from churnlab.streaming.tables import KeyedTable
 
 LATEST_STATUS_SCHEMA = (
     "customer_id string, customer_status string, churn_value int, churn_category string, churn_reason string, "
@@ -55,7 +55,7 @@ def latest_status(spark: SparkSession, source: str, table: str, checkpoint: str,
         )
     )
     per_customer = valid.groupBy("customer_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_updates"))
-    target = VersionedTable(spark, table, LATEST_STATUS_SCHEMA)
+    target = KeyedTable(spark, table, LATEST_STATUS_SCHEMA, ["customer_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -69,7 +69,7 @@ def latest_status(spark: SparkSession, source: str, table: str, checkpoint: str,
             F.col("_l.effective_at").alias("updated_at"),
             "n_updates",
         )
-        target.commit(batch_id, lambda base: upsert(base, rows, ["customer_id"]))
+        target.upsert(batch_id, rows)
 
     writer = per_customer.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now).start()
@@ -94,11 +94,11 @@ def daily_status_counts(
     counts = events.groupBy(F.window("effective_at", "1 day").alias("w"), "customer_status").agg(
         F.count(F.lit(1)).alias("n_updates")
     )
-    target = VersionedTable(spark, table, DAILY_COUNTS_SCHEMA)
+    target = KeyedTable(spark, table, DAILY_COUNTS_SCHEMA, ["day", "customer_status"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(utc_day(F.col("w.start")).alias("day"), "customer_status", "n_updates")
-        target.commit(batch_id, lambda base: upsert(base, rows, ["day", "customer_status"]))
+        target.upsert(batch_id, rows)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now).start()
