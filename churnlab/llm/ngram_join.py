@@ -1,9 +1,9 @@
 """Similarity join of texts on their sets of five-word runs, by MinHash banding.
 
 1. Every text gets a MinHash signature. Texts with equal sets form one group and go on as one row.
-2. Signatures are cut into bands; texts that share a band hash meet. Each links to the smallest id
-   under that hash, never to every other one. Those whose signatures differ too much from it stay and
-   meet the next smallest ones, four times as many in each pass, until none is left.
+2. Signatures are cut into bands; texts that share a band hash meet. Each links to the smallest id under that
+   hash if their signatures agree well enough. Hashes that still hold several groups are searched for similar texts
+   of different groups by their rarest runs, so a text is never lost to the first one it resembles.
 3. The linked texts form clusters. Within a cluster all pairs are compared on their full sets, in
    blocks of bounded size, as matrix products. Only counts and one edge per text leave a task.
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.corpus import map_groups, map_rows, read, saved
 from churnlab.llm.graphs import components
+from churnlab.llm.run_filters import linkable, rare_run_pairs, run_sets
 from churnlab.llm.shingles import mixed, runs, word_hashes
 
 WORDS = 5
@@ -60,7 +61,7 @@ def sketches(docs: DataFrame, similarity: float) -> DataFrame:
 
     def rows(columns: list[list]) -> Iterator[tuple]:
         for key, text in zip(*columns):
-            grams = np.unique(runs(word_hashes(text), WORDS))
+            grams = word_runs(text)
             if not len(grams):
                 continue
             least = signature(grams, factors)
@@ -85,24 +86,32 @@ def agreement(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", share("x", "y").alias("share"))
 
 
-def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Edges (a, b) from each text to the smallest similar one under each of its band hashes."""
+def word_runs(text: str | None) -> np.ndarray:
+    """Hashes of the distinct five-word runs."""
+    return np.unique(runs(word_hashes(text), WORDS))
+
+
+def candidate_links(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges (a, b) that connect all similar texts with a common band hash.
+
+    Most come from the smallest text under a hash. Where a hash still holds several groups, their texts are
+    searched for pairs whose rarest runs leave room for the similarity.
+    """
     bands, rows_each = bands_for(similarity)
     error = math.sqrt(similarity * (1 - similarity) / (bands * rows_each))
-    waiting = sets.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    links, leaders = None, 1
-    while True:
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("a"))
-        first = waiting.withColumn("rank", rank).where(F.col("rank") <= leaders).selectExpr("band", "a b")
-        met = saved(waiting.join(first, "band").where("a > b"), "met")
-        if met.isEmpty():
-            return links if links is not None else met.select("a", "b")
-        tested = saved(agreement(met.select("a", "b").distinct(), sets), "tested")
-        alike = tested.where(F.col("share") >= similarity - 4 * error).select("a", "b")
-        links = alike if links is None else links.union(alike)
-        settled = met.join(alike, ["a", "b"], "left_semi").select("band", "a").union(first.selectExpr("band", "b a"))
-        waiting = saved(met.select("band", "a").distinct().join(settled, ["band", "a"], "left_anti"), "waiting")
-        leaders *= 4
+    band = Window.partitionBy("band")
+    met = sets.select("doc_id", F.explode("bands").alias("band"))
+    met = met.withColumn("low", F.min("doc_id").over(band)).withColumn("high", F.max("doc_id").over(band))
+    met = saved(met.where("low < high").select("band", "doc_id", "low"), "met")
+    first = saved(met.where("low < doc_id").selectExpr("low a", "doc_id b").distinct(), "pairs")
+    alike = saved(agreement(first, sets).where(F.col("share") >= similarity - 4 * error).select("a", "b"), "alike")
+    clusters = components(alike).withColumnRenamed("node", "doc_id")
+    grouped = met.join(clusters, "doc_id", "left").select("band", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    grouped = saved(grouped, "grouped")
+    several = grouped.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    waiting = saved(grouped.join(several, "band").select("doc_id", "label").distinct(), "waiting")
+    texts = saved(linkable(waiting, run_sets(docs, waiting.select("doc_id"), word_runs), similarity), "linkable")
+    return alike.union(rare_run_pairs(texts, similarity))
 
 
 def compare(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -153,7 +162,7 @@ def verified(members: DataFrame, similarity: float) -> DataFrame:
     def rows(key: tuple, columns: dict[str, list]) -> Iterator[tuple]:
         ids, order = np.unique(columns["doc_id"], return_index=True)
         own = np.array(columns["own"])[order]
-        alike = compare([np.unique(runs(word_hashes(columns["text"][i]), WORDS)) for i in order], similarity)
+        alike = compare([word_runs(columns["text"][i]) for i in order], similarity)
         if key[1] != key[2]:
             alike &= own[:, None] != own
         yield from zip(ids.tolist(), ids[roots(alike)].tolist(), alike.sum(axis=1).tolist(), columns["blocks"])
@@ -170,9 +179,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         F.min(F.struct("doc_id", "bands", "least")).alias("first"), F.count("*").alias("rows")
     )
     sets = saved(sets.select("digest", "rows", "first.*"), "sets")
-    clusters = components(candidate_links(sets, similarity)).withColumnRenamed("label", "cluster")
+    clusters = components(candidate_links(docs, sets, similarity)).withColumnRenamed("label", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / COMPARED).alias("blocks"))
-    members = clusters.withColumnRenamed("node", "doc_id").join(sizes, "cluster")
+    members = saved(clusters.withColumnRenamed("node", "doc_id").join(sizes, "cluster"), "members")
     texts = docs.join(members, "doc_id")
     found = saved(verified(texts, similarity), "verified")
     split = components(found.where("blocks > 1").selectExpr("doc_id a", "root b"))
