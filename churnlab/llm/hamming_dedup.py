@@ -141,9 +141,11 @@ def linked_groups(docs: DataFrame, rows: DataFrame, similarity: float) -> DataFr
         return saved(joined(labels, saved(confirmed(close, docs, similarity), "links")), "labels")
 
     labels = linked(met.where("low < doc_id").selectExpr("low a", "doc_id b").distinct())
-    groups = met.join(labels, "doc_id").groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    split = met.join(groups.where("least < most"), "key").select("doc_id").distinct()
-    waiting = saved(labels.join(split, "doc_id", "left_semi"), "waiting")
+    # The smallest text has met all others under the key; only those others are left to meet each other.
+    rest = met.where("low < doc_id").join(labels, "doc_id")
+    groups = rest.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    waiting = rest.join(groups.where("least < most"), "key").select("doc_id", "label").distinct()
+    waiting = saved(waiting, "waiting")
     able = saved(linkable(waiting, run_sets(docs, waiting.select("doc_id"), word_runs), similarity), "linkable")
     return linked(rare_run_pairs(able, similarity))
 

@@ -106,10 +106,11 @@ def candidate_links(docs: DataFrame, sets: DataFrame, similarity: float) -> Data
     first = saved(met.where("low < doc_id").selectExpr("low a", "doc_id b").distinct(), "pairs")
     alike = saved(agreement(first, sets).where(F.col("share") >= similarity - 4 * error).select("a", "b"), "alike")
     clusters = components(alike).withColumnRenamed("node", "doc_id")
-    grouped = met.join(clusters, "doc_id", "left").select("band", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-    grouped = saved(grouped, "grouped")
-    several = grouped.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    waiting = saved(grouped.join(several, "band").select("doc_id", "label").distinct(), "waiting")
+    # The smallest text has met all others under the hash; only those others are left to meet each other.
+    rest = met.where("low < doc_id").join(clusters, "doc_id", "left")
+    rest = saved(rest.select("band", "doc_id", F.coalesce("label", "doc_id").alias("label")), "rest")
+    several = rest.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    waiting = saved(rest.join(several, "band").select("doc_id", "label").distinct(), "waiting")
     texts = saved(linkable(waiting, run_sets(docs, waiting.select("doc_id"), word_runs), similarity), "linkable")
     return alike.union(rare_run_pairs(texts, similarity))
 
