@@ -75,3 +75,13 @@ def test_cleaning_audit_is_monotone(spark, sf_small):
     got = {r["stage"]: r["n_rows"] for r in C.cleaning_audit(read_table(spark, sf_small, "churn_snapshot")).collect()}
     assert got["raw"] >= got["distinct"] >= got["clean"] > 0
     assert not math.isnan(got["clean"])
+
+
+def test_repeated_keys_are_found_among_many_single_ones(spark, monkeypatch):
+    rows = [(f"k{i}", i, "x") for i in range(200)] + [("k3", 3, "x"), ("k5", 5, None), (None, 1, "x"), (None, 2, "x")]
+    df = spark.createDataFrame(rows, "customer_id string, a int, b string")
+    want = {("k3", 2, 1, ()), ("k5", 2, 2, ("b",)), (None, 2, 2, ("a",))}
+    for most in (0, 100):
+        monkeypatch.setattr(C, "BROADCAST_KEYS", most)
+        found = C.conflicting_duplicates(df).collect()
+        assert {(r["customer_id"], r["n_rows"], r["n_versions"], tuple(r["differing_columns"])) for r in found} == want
