@@ -38,3 +38,12 @@ def test_held_out_rows_are_never_resampled(spark, monkeypatch):
     assert seen == [{1, 2}, {0, 2}, {0, 1}]
     assert scored == [{0}, {1}, {2}]
     assert result.where("weighted_f1 = 1").count() == 3
+
+
+def test_fits_get_no_more_partitions_than_cores(spark, monkeypatch):
+    train = spark.range(60).selectExpr("id", "cast(id % 2 as int) label", "cast(id % 3 as int) fold").repartition(40)
+    parts = []
+    monkeypatch.setattr(tuning, "fit_classifier", lambda estimator, rows: parts.append(rows.rdd.getNumPartitions()))
+    monkeypatch.setattr(tuning, "score", lambda model, rows: rows.withColumn("prediction", rows.label))
+    tuning.cross_validate(spark, train, [{}], lambda: None)
+    assert parts == [spark.sparkContext.defaultParallelism] * 3
