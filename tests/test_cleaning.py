@@ -85,3 +85,12 @@ def test_repeated_keys_are_found_among_many_single_ones(spark, monkeypatch):
         monkeypatch.setattr(C, "BROADCAST_KEYS", most)
         found = C.conflicting_duplicates(df).collect()
         assert {(r["customer_id"], r["n_rows"], r["n_versions"], tuple(r["differing_columns"])) for r in found} == want
+
+
+def test_clean_snapshot_deals_rows_out_before_collapsing_copies(spark):
+    df = spark.createDataFrame([("K1", 1.0), ("K1", 1.0), ("K1", 2.0), ("K2", None)], "customer_id string, v double")
+    cleaned = C.clean_snapshot(df)
+    assert sorted(tuple(r) for r in cleaned.collect()) == [("K1", 1.0), ("K1", 2.0)]
+    plan = C.clean_snapshot(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange", 1)[1]
