@@ -88,3 +88,9 @@ def test_prune_on_snapshot_keeps_no_correlated_pair(spark, sf_small):
     for i, a in enumerate(kept):
         for b in kept[i + 1:]:
             assert r[(a, b)] is None or abs(r[(a, b)]) <= 0.7
+
+
+def test_category_codes_draw_the_split_once_per_row(spark):
+    df = spark.createDataFrame([("c1", "a", "x"), ("c2", "b", "x")], "customer_id string, p string, q string")
+    plan = FE.category_codes(df, ["p", "q"], FE.is_train())._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" not in plan.split("Generate", 1)[0] and "md5" in plan.split("Generate", 1)[1]
