@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.operators import metrics as M
+from churnlab.operators import models as MO
 from churnlab.plans import modelling
 
 
@@ -57,3 +58,12 @@ def test_scores_once_per_surviving_customer(spark, sf_small):
     df = modelling.score_new_customers(spark, sf_small)
     assert df.count() == df.select("customer_id").distinct().count()
     assert df.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_deep_fits_keep_the_nodes_of_rows_and_give_the_same_trees(spark):
+    rows = spark.createDataFrame([(i * 7 % 11 % 2, [float(i % 13), float(i % 7), float(i * i % 17)]) for i in range(300)], "label int, features array<double>")
+    for make in (MO.tree_estimator, lambda max_depth: MO.forest_estimator(5, max_depth)):
+        assert make(max_depth=10).getCacheNodeIds()
+        kept = MO.fit_classifier(make(max_depth=10), rows)
+        walked = MO.fit_classifier(make(max_depth=10).setCacheNodeIds(False), rows)
+        assert kept.toDebugString.split("\n")[1:] == walked.toDebugString.split("\n")[1:]
